@@ -58,3 +58,8 @@ def add_default_key(text: Column | str, keys: Column | str, key: str, value: Col
             F.concat(F.lit(quoted_key + '$1:$2"'), value, F.lit('"')),
         )
     )
+
+
+def single_line(text: Column | str) -> Column:
+    """JSON text on one line: line breaks (only legal between tokens) become spaces."""
+    return F.regexp_replace(_col(text), r"[\r\n]+", " ")

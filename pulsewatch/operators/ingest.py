@@ -92,14 +92,16 @@ def enrich(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Set ``alert_type`` to the body's own label, else the computed status.
 
     The body gains ``alert_type`` only where it was absent or null; all other
-    keys and values are kept as they were.
+    keys and values are kept as they were. Line breaks between JSON tokens
+    become spaces, so the body is one NDJSON line and the same JSON value.
     """
+    labelled = F.when(F.col("preset_alert_type").isNotNull(), F.col(body_col)).otherwise(
+        jsonbody.add_default_key(body_col, "_keys", "alert_type", F.col("alert_status"))
+    )
     return df.withColumns(
         {
             "alert_type": F.coalesce(F.col("preset_alert_type"), F.col("alert_status")),
-            body_col: F.when(F.col("preset_alert_type").isNotNull(), F.col(body_col)).otherwise(
-                jsonbody.add_default_key(body_col, "_keys", "alert_type", F.col("alert_status"))
-            ),
+            body_col: jsonbody.single_line(labelled),
         }
     )
 
@@ -114,6 +116,34 @@ def quarantine(payloads: DataFrame) -> DataFrame:
     return rejected(parse_payloads(payloads)).select("delivery_id", "received_at", "body", "reason")
 
 
+# Ledger partitions: deliveries ingest kept and those it quarantined.
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
+def ledger(payloads: DataFrame, body_col: str = "body") -> DataFrame:
+    """Every delivery parsed once: enriched fields when usable, a reason when not.
+
+    ``outcome`` says which; rejected rows keep their body unchanged.
+    """
+    parsed = classify(parse_payloads(payloads.withColumn("_raw_body", F.col(body_col)), body_col))
+    accepted = F.col("reason").isNull()
+    return enrich(parsed, body_col).select(
+        "delivery_id",
+        "received_at",
+        "patient_id",
+        "device_id",
+        "timestamp",
+        "heart_rate",
+        "activity",
+        "alert_status",
+        "alert_type",
+        F.when(accepted, F.col(body_col)).otherwise(F.col("_raw_body")).alias("body"),
+        "reason",
+        F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
+    )
+
+
 def alert_log(enriched: DataFrame) -> DataFrame:
     """One WARN row per reading whose computed status is not normal."""
     return enriched.filter(F.col("alert_status") != F.lit(S.NORMAL)).select(

@@ -46,11 +46,19 @@ def _canonical(text: Column, pattern: str) -> Column:
 
 
 def parse_event_time(text: Column | str) -> Column:
-    """Timestamp of a device clock string, or NULL when it is not a real ISO instant."""
+    """Timestamp of a device clock string, or NULL when it is not a real ISO instant.
+
+    Text without a zone is read in the session time zone, which ``configure``
+    sets to UTC. The shapes Spark's cast itself rejects (a zone after a bare
+    date or after HH:mm) are rebuilt into full form first.
+    """
     text = F.col(text) if isinstance(text, str) else text
     return F.when(
         text.rlike(EVENT_TIME_PATTERN),
-        _canonical(text, EVENT_TIME_PATTERN).try_cast("timestamp"),
+        F.coalesce(
+            text.try_cast("timestamp"),
+            _canonical(text, EVENT_TIME_PATTERN).try_cast("timestamp"),
+        ),
     )
 
 

@@ -33,7 +33,7 @@ def events_to_readings(events: DataFrame) -> DataFrame:
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
     seconds = F.floor(micros / F.lit(1_000_000))
     compressed = F.lit(EPOCH_ORIGIN) + F.floor((seconds - F.lit(EPOCH_ORIGIN)) / F.lit(TIME_COMPRESSION))
-    user = F.format_string("%04d", F.col("user_id") + 1)
+    user = F.when(F.col("user_id").isNotNull(), F.format_string("%04d", F.col("user_id") + 1))
     activity = F.lit(None).cast("string")
     for event, act in ACTIVITY_OF_EVENT.items():
         activity = F.when(F.col("event_type") == F.lit(event), F.lit(act)).otherwise(activity)

@@ -35,6 +35,9 @@ PAYLOAD_FIELDS_SCHEMA = StructType(
     ]
 )
 
+# A delivery as the listener lands it: id, arrival time and the raw body.
+DELIVERY_SCHEMA = "delivery_id BIGINT, received_at TIMESTAMP, body STRING"
+
 # Alert labels, in severity order.
 NORMAL = "normal"
 LOW_ALERT = "low_alert"

@@ -11,7 +11,18 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Read table `name` under `root`, keeping only `columns` so the scan prunes the rest."""
-    df = spark.read.parquet(table_path(root, name))
+def read_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    columns: tuple[str, ...] | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Read table `name` under `root`, keeping only `columns` so the scan prunes the rest.
+
+    With `schema`, the table is read with that explicit schema instead of the
+    one stored in its files.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df

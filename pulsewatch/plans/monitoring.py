@@ -98,3 +98,28 @@ def compact_readings(spark: SparkSession, root: str, num_files: int = 8) -> Data
     out = new_output_dir(spark, "compacted-readings")
     files.compact(readings, out, num_files)
     return spark.read.parquet(out)
+
+
+def ingest_latency(spark: SparkSession, root: str, watermark_seconds: int = 600) -> DataFrame:
+    """Per hour of commit time: how far behind their event time readings were stored.
+
+    Delay is commit time minus event time, in seconds, over readings with a
+    readable timestamp. ``beyond_watermark`` counts readings stored more than
+    `watermark_seconds` after their event, which a live monitor with that
+    watermark may drop; it guides the choice of watermark. Percentiles are
+    approximate (bounded memory per group).
+    """
+    readings = win.with_event_time(_readings(spark, root, ("timestamp", "committed_at")))
+    delay = (F.unix_micros("committed_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    return (
+        readings.select(F.date_trunc("hour", "committed_at").alias("commit_hour"), delay.alias("delay"))
+        .groupBy("commit_hour")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count("delay").alias("timed_readings"),
+            F.percentile_approx("delay", 0.5).alias("median_delay_s"),
+            F.percentile_approx("delay", 0.95).alias("p95_delay_s"),
+            F.max("delay").alias("max_delay_s"),
+            F.count_if(F.col("delay") > F.lit(float(watermark_seconds))).alias("beyond_watermark"),
+        )
+    )

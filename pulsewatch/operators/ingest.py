@@ -40,14 +40,21 @@ def parse_payloads(df: DataFrame, body_col: str = "body") -> DataFrame:
     (a label the body brought) and ``reason`` (NULL for a usable body).
     """
     body = F.col(body_col)
-    fields = F.from_json(body, S.PAYLOAD_FIELDS_SCHEMA)
-    is_object = jsonbody.is_json_object(body)
-    parsed = df.withColumns(
+    # Each JSON pass runs once into its own column; the rest reads those columns.
+    staged = df.withColumns(
         {
-            "_keys": F.when(is_object, jsonbody.top_level_keys(body)),
-            "_fields": F.when(is_object, fields),
+            "_keys": jsonbody.top_level_keys(body),
+            "_single": jsonbody.is_single_value(body),
+            "_fields": F.from_json(body, S.PAYLOAD_FIELDS_SCHEMA),
         }
     )
+    is_object = F.col("_keys").isNotNull() & F.col("_single")
+    parsed = staged.withColumns(
+        {
+            "_keys": F.when(is_object, F.col("_keys")),
+            "_fields": F.when(is_object, F.col("_fields")),
+        }
+    ).drop("_single")
     return parsed.withColumns(
         {
             "patient_id": F.col("_fields.patient_id"),
@@ -176,3 +183,9 @@ def merge_routes(*branches: DataFrame) -> DataFrame:
     for b in branches[1:]:
         out = out.unionByName(b)
     return out
+
+
+def route_by_type(enriched: DataFrame, labels: tuple[str, ...] = S.ALERT_LABELS) -> dict[str, DataFrame]:
+    """One branch per alert type (exact label match). For storage, prefer
+    ``partitionBy("alert_type")``, which writes every branch in one pass."""
+    return {label: enriched.filter(F.col("alert_type") == F.lit(label)) for label in labels}

@@ -25,6 +25,23 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """Session settings for the stateful streams, on top of ``configure``.
+
+    Window state holds about (window + watermark) / slide rows per patient, so
+    it is kept in RocksDB (off the JVM heap) unless the session already names a
+    state store. A query keeps the store its checkpoint was started with.
+    """
+    configure(spark)
+    if not spark.conf.get(_STATE_STORE_CONF, None):
+        spark.conf.set(_STATE_STORE_CONF, _ROCKSDB_PROVIDER)
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -9,6 +9,7 @@ from pulsewatch import schema as S
 from pulsewatch.functions.rules import alert_status
 from pulsewatch.operators import summary as summ
 from pulsewatch.operators import windows as win
+from pulsewatch.operators.sequence import with_previous
 from pulsewatch.session import configure, new_output_dir
 from pulsewatch.sinks import files
 from pulsewatch.sources.events import events_to_readings
@@ -123,3 +124,29 @@ def ingest_latency(spark: SparkSession, root: str, watermark_seconds: int = 600)
             F.count_if(F.col("delay") > F.lit(float(watermark_seconds))).alias("beyond_watermark"),
         )
     )
+
+
+def device_gap_report(spark: SparkSession, root: str, min_gap_seconds: int = 120) -> DataFrame:
+    """Gaps longer than `min_gap_seconds` between consecutive readings of a device.
+
+    Devices send a reading every 1 to 60 seconds while a session runs; a
+    longer gap means the device stopped, lost contact or buffered offline.
+    Readings are ordered by event time per device (readable times only).
+    """
+    readings = win.with_event_time(_readings(spark, root, ("device_id", "patient_id", "timestamp")))
+    timed = readings.filter(F.col("device_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "device_id", "patient_id", "event_time"
+    )
+    paired = with_previous(timed, "device_id", ["event_time"], ["event_time"])
+    gap = (F.unix_micros("event_time") - F.unix_micros("previous_event_time")) / F.lit(1_000_000.0)
+    return (
+        paired.withColumn("gap_seconds", gap)
+        .filter(F.col("gap_seconds") > F.lit(float(min_gap_seconds)))
+        .select(
+            "device_id",
+            "patient_id",
+            F.col("previous_event_time").alias("gap_start"),
+            F.col("event_time").alias("gap_end"),
+            "gap_seconds",
+        )
+    )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pulsewatch.operators import ingest as ing
 from pulsewatch.operators import replay as rp
 from pulsewatch.operators import windows as win
-from pulsewatch.session import configure
+from pulsewatch.session import configure, new_output_dir
+from pulsewatch.sinks import tables
 from pulsewatch.sources import lines as ln
 from pulsewatch.sources.tables import read_table
 
@@ -41,27 +42,70 @@ def stream_window_profile(spark: SparkSession, root: str, trigger_seconds: int =
     return _profiles(_stored_readings(spark, root, trigger_seconds))
 
 
+def _middle_file_batch(readings: DataFrame) -> int:
+    """Micro-batch of (about) the middle file in commit order: the default stop point."""
+    files = readings.groupBy("file_name").agg(F.min("micro_batch").alias("micro_batch"))
+    return files.agg(F.percentile_approx("micro_batch", 0.5).alias("m")).first()["m"]
+
+
+def _stop_and_resume(spark: SparkSession, rows: DataFrame, stop_after: int, work: str):
+    """Run the stream up to `stop_after`, persist its state and watermark, then resume.
+
+    Returns the persisted first-phase state and the state after resuming.
+    """
+    first = rows.filter(F.col("micro_batch") <= F.lit(stop_after))
+    rp.window_state(rp.accepted_window_rows(first)).write.mode("errorifexists").parquet(f"{work}/state-0")
+    rp.final_watermark(first).write.mode("errorifexists").parquet(f"{work}/watermark-0")
+    saved_state = spark.read.parquet(f"{work}/state-0")
+    carried = spark.read.parquet(f"{work}/watermark-0").first()["watermark"]
+    second = rows.filter(F.col("micro_batch") > F.lit(stop_after))
+    resumed = rp.window_state(rp.accepted_window_rows(second, initial_watermark=carried))
+    return saved_state, resumed
+
+
 def stream_window_profile_restart(
-    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS
+    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS, stop_after: int | None = None
 ) -> DataFrame:
-    """Window profiles after stopping and restarting the stream at any micro-batch boundaries.
+    """Window profiles when the stream is stopped after one micro-batch and resumed from its checkpoint.
 
-    The checkpoint carries file progress, window state and the watermark over
-    a restart, so the result is that of the uninterrupted stream; the live
-    behaviour is exercised by the streaming tests.
+    The first run's window state and watermark are written to the shared
+    folder, as a checkpoint holds them; the resumed run starts from that
+    watermark (windows closed before the stop stay closed) and its state is
+    merged into the saved one. The default stop follows the micro-batch of
+    the middle file in commit order.
     """
-    return stream_window_profile(spark, root, trigger_seconds)
+    rows = _stored_readings(spark, root, trigger_seconds)
+    stop = _middle_file_batch(rows) if stop_after is None else stop_after
+    work = new_output_dir(spark, "stream-restart")
+    saved, resumed = _stop_and_resume(spark, rows, stop, work)
+    metrics = rp.finalize_window_state(rp.merge_window_states(saved, resumed))
+    return win.profile_report(win.with_profile(metrics))
 
 
 def stream_window_profile_upsert(
-    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS
+    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS, stop_after: int | None = None
 ) -> DataFrame:
-    """The profile table after every micro-batch's changed rows were merged in by key.
+    """The profile table kept by merging each run's changed rows into it by (window_start, patient_id).
 
-    Merging each micro-batch's changes by (window_start, patient_id) leaves the
-    last update of every key, which is the stream's final window state.
+    The first run's profiles are merged in, then the resumed run's changed
+    windows (with values over everything received) replace or add rows; a
+    replayed merge rewrites its own batch folder, so the table stays the same.
     """
-    return stream_window_profile(spark, root, trigger_seconds)
+    rows = _stored_readings(spark, root, trigger_seconds)
+    stop = _middle_file_batch(rows) if stop_after is None else stop_after
+    work = new_output_dir(spark, "stream-upsert")
+    saved, resumed = _stop_and_resume(spark, rows, stop, work)
+    first_changes = win.profile_report(win.with_profile(rp.finalize_window_state(saved)))
+    tables.append_changes(first_changes, f"{work}/table", 0)
+    both = rp.merge_window_states(saved, resumed)
+    touched = both.join(
+        resumed.select(F.col("window_start").alias("_ws"), F.col("patient_id").alias("_pid")),
+        (F.col("window_start") == F.col("_ws")) & F.col("patient_id").eqNullSafe(F.col("_pid")),
+        "left_semi",
+    )
+    second_changes = win.profile_report(win.with_profile(rp.finalize_window_state(touched)))
+    tables.append_changes(second_changes, f"{work}/table", 1)
+    return tables.read_current(spark, f"{work}/table", ["window_start", "patient_id"]).select(*win.PROFILE_COLUMNS)
 
 
 def stream_lines_window_profile(

@@ -4,7 +4,9 @@ The live stream (``pulsewatch.streaming``) takes one micro-batch per trigger
 interval. These jobs derive exactly what it ends up with for stored input,
 micro-batches being the epoch-aligned trigger intervals of commit (or
 arrival) time: the window profiles, the closed windows the append sink
-writes, and the readings the watermark turns away.
+writes, and the readings the watermark turns away. The restart and upsert
+jobs stop after one micro-batch, persist the window state and watermark as a
+checkpoint would, and resume from them.
 """
 
 from __future__ import annotations
@@ -60,7 +62,8 @@ def _stop_and_resume(spark: SparkSession, rows: DataFrame, stop_after: int, work
     carried = spark.read.parquet(f"{work}/watermark-0").first()["watermark"]
     second = rows.filter(F.col("micro_batch") > F.lit(stop_after))
     resumed = rp.window_state(rp.accepted_window_rows(second, initial_watermark=carried))
-    return saved_state, resumed
+    resumed.write.mode("errorifexists").parquet(f"{work}/state-1")
+    return saved_state, spark.read.parquet(f"{work}/state-1")
 
 
 def stream_window_profile_restart(

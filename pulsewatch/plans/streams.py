@@ -164,3 +164,25 @@ def late_window_drops(spark: SparkSession, root: str, trigger_seconds: int = TRI
         "file_name", "committed_at", "patient_id", "event_time", "watermark", "windows_dropped"
     )
 
+
+
+def patient_late_readings(spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
+    """Per patient: readings the monitoring stream turned away, and how far the watermark ran ahead.
+
+    The watermark is shared by all patients, so a device whose clock runs
+    ahead, or a busy patient, can close other patients' windows. For each
+    patient: timed readings, readings that missed at least one window, readings
+    that missed all of them, the latest event time, and the final watermark's
+    distance past it in seconds (positive: new readings would be late).
+    """
+    rows = _stored_readings(spark, root, trigger_seconds)
+    closing = rp.final_watermark(rows).first()["watermark"]
+    marked = rp.with_windows_dropped(rows)
+    per_patient = marked.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("windows_dropped") > 0).alias("late_readings"),
+        F.count_if(F.col("windows_dropped") == 30).alias("dropped_readings"),
+        F.max("event_time").alias("latest_event_time"),
+    )
+    lead = (F.unix_micros(F.lit(closing).cast("timestamp")) - F.unix_micros("latest_event_time")) / F.lit(1e6)
+    return per_patient.withColumn("watermark_lead_s", lead)

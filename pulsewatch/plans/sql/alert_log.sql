@@ -2,6 +2,7 @@
 WITH usable AS (
     SELECT delivery_id, received_at,
            CASE WHEN true THEN try(json_extract_string(body, '$.patient_id')) END AS patient_id,
+           CASE WHEN true THEN try(json_extract_string(body, '$.device_id')) END AS device_id,
            CASE WHEN true THEN try(json_extract_string(body, '$.timestamp')) END AS timestamp,
            try_cast(json_extract_string(body, '$.heart_rate') AS INTEGER) AS heart_rate,
            CASE WHEN true THEN try(json_extract_string(body, '$.activity')) END AS activity,
@@ -9,7 +10,7 @@ WITH usable AS (
     FROM payloads
     WHERE coalesce(json_valid(body) AND try(json_type(body)) = 'OBJECT' AND try(json_type(body, '$.heart_rate')) IN ('BIGINT', 'UBIGINT') AND try_cast(try(json_extract_string(body, '$.heart_rate')) AS BIGINT) BETWEEN -2147483648 AND 2147483647, false)
 ), readings AS (
-    SELECT delivery_id, received_at, patient_id, timestamp, heart_rate, activity,
+    SELECT delivery_id, received_at, patient_id, device_id, timestamp, heart_rate, activity,
            CASE WHEN heart_rate IS NULL THEN NULL
                 WHEN heart_rate < 50 THEN 'low_alert'
                 WHEN heart_rate >= 110 AND activity = 'rest' THEN 'critical_alert'

@@ -54,8 +54,8 @@ def with_previous(
 ) -> DataFrame:
     """Add ``<prefix><col>`` for each `carry` column: its value in the previous row of the same key.
 
-    Rows are ordered by `order` within `key`; the first row of a key gets NULLs.
-    `df` must not hold NULL keys or order values.
+    Rows are ordered by `order` within `key` (NULL order values first); the
+    first row of a key gets NULLs. `df` must not hold NULL keys.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -137,7 +137,9 @@ def device_gap_report(spark: SparkSession, root: str, min_gap_seconds: int = 120
     timed = readings.filter(F.col("device_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "device_id", "patient_id", "event_time"
     )
-    paired = with_previous(timed, "device_id", ["event_time"], ["event_time"])
+    # Ties in time (repeated readings) are ordered by patient, NULL first, so the
+    # reading that ends a gap is well defined.
+    paired = with_previous(timed, "device_id", ["event_time", "patient_id"], ["event_time"])
     gap = (F.unix_micros("event_time") - F.unix_micros("previous_event_time")) / F.lit(1_000_000.0)
     return (
         paired.withColumn("gap_seconds", gap)

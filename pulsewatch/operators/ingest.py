@@ -1,7 +1,7 @@
 """Ingest: raw HTTP bodies to enriched, labelled readings.
 
-Every step is a projection or filter, so ingest never shuffles: parse the
-body once, keep usable objects, classify, and add ``alert_type`` to the body.
+Every step is a projection or filter, so ingest never shuffles: parse each
+body in one projection, keep usable objects, classify, and add ``alert_type``.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from pulsewatch.sinks.files import write_batch_files, write_named_files
 def test_files_spanning_arrow_batches_are_whole(spark, scratch_dir):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
+        # made-up lines: 20 files of 25 lines each
         rows = [(f"f{i // 25:03d}.ndjson", i % 25, f'{{"n": {i}}}') for i in range(500)]
         df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
         out = os.path.join(scratch_dir, "files")

@@ -10,6 +10,7 @@ from pulsewatch.operators import ingest as ing
 from pulsewatch.operators import summary as summ
 from pulsewatch.operators import windows as win
 
+# The demo's fifteen made-up readings: (time, patient, bpm, activity, expected label).
 DEMO = [
     ("10:00:00", "p001", 72, "rest", "normal"),
     ("10:00:00", "p001", 75, "rest", "normal"),
@@ -80,6 +81,7 @@ def test_demo_window_profile(spark):
     ]
 
 
+# A made-up five-reading sample that spans several windows.
 SAMPLE = [
     ("10:00:00", "p001", 72, "rest"),
     ("10:01:00", "p001", 78, "walking"),
@@ -138,6 +140,7 @@ def test_event_time_shapes(spark):
 
 
 def test_bad_payloads(spark):
+    # made-up bodies for the test, several deliberately broken
     bodies = [
         '{"patient_id": "p001", "heart_rate": 72', "[1]", "", "null", "a=1&b=2", '{"heart_rate": 1} x',
         '{"heart_rate": "72"}', '{"heart_rate": 72.5}', '{"heart_rate": 72.0}', '{"heart_rate": null}',

@@ -136,10 +136,9 @@ def stream_window_summary_append(
     rows = _stored_readings(spark, root, trigger_seconds)
     closing = rp.final_watermark(rows).first()["watermark"]
     metrics = win.with_profile(rp.streamed_window_metrics(rows))
-    if closing is None:
-        metrics = metrics.limit(0)
-    else:
-        metrics = metrics.filter(F.col("window_end") <= F.lit(closing))
+    # Without any readable event time there is no watermark, so no window has closed.
+    closed = F.lit(False) if closing is None else F.col("window_end") <= F.lit(closing)
+    metrics = metrics.filter(closed)
     return metrics.select(
         "window_start",
         "window_end",

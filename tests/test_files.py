@@ -65,3 +65,24 @@ def test_readings_round_trip(spark, scratch_dir):
     write_readings(df, out, max_lines_per_file=2)
     back = read_reading_files(spark, out).drop("file_name")
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_ingest_files_read_back_give_the_same_profiles(spark, data_root, scratch_dir):
+    from pulsewatch.operators import windows as win
+    from pulsewatch.plans import ingestion
+    from pulsewatch.sources.lines import read_reading_files
+    from pulsewatch.sources.tables import read_table
+    from pulsewatch import schema as S
+
+    tables = os.path.join(data_root, "odd")
+    payloads = read_table(spark, tables, "payloads", ("delivery_id", "received_at", "body"), schema=S.DELIVERY_SCHEMA)
+    out = ingestion.run_ingest(payloads, os.path.join(scratch_dir, "ingest"))
+    stored = read_reading_files(spark, out.batches)
+    from_files = win.window_profile(win.with_event_time(stored))
+    rounded = [F.round(c, 6).alias(c) if c in ("average_heart_rate", "sdhr") else F.col(c) for c in win.PROFILE_COLUMNS]
+    got = sorted(ingestion.monitor_payloads(spark, tables).select(*rounded).collect(), key=repr)
+    assert got == sorted(from_files.select(*rounded).collect(), key=repr)
+    lines = spark.read.text(out.batches)
+    assert lines.count() == ingestion.ingest_payloads(spark, tables).count()
+    per_file = lines.groupBy(F.col("_metadata.file_name")).count().agg(F.max("count")).first()[0]
+    assert per_file <= S.FLUSH_RECORDS

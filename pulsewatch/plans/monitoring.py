@@ -152,3 +152,26 @@ def device_gap_report(spark: SparkSession, root: str, min_gap_seconds: int = 120
             "gap_seconds",
         )
     )
+
+
+def device_clock_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: readings stamped after they were stored, and the largest lead and lag.
+
+    A reading cannot be stored before it is taken, so an event time after the
+    commit time means the device clock runs ahead; such clocks push the
+    shared watermark forward for every patient. A large lag marks buffered
+    uploads or a clock running behind.
+    """
+    readings = win.with_event_time(_readings(spark, root, ("device_id", "timestamp", "committed_at")))
+    lead = (F.unix_micros("event_time") - F.unix_micros("committed_at")) / F.lit(1_000_000.0)
+    return (
+        readings.filter(F.col("event_time").isNotNull())
+        .select("device_id", lead.alias("lead"))
+        .groupBy("device_id")
+        .agg(
+            F.count(F.lit(1)).alias("timed_readings"),
+            F.count_if(F.col("lead") > 0).alias("ahead_readings"),
+            F.max("lead").alias("max_lead_s"),
+            (-F.min("lead")).alias("max_lag_s"),
+        )
+    )

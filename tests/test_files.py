@@ -86,3 +86,21 @@ def test_ingest_files_read_back_give_the_same_profiles(spark, data_root, scratch
     assert lines.count() == ingestion.ingest_payloads(spark, tables).count()
     per_file = lines.groupBy(F.col("_metadata.file_name")).count().agg(F.max("count")).first()[0]
     assert per_file <= S.FLUSH_RECORDS
+
+
+def test_keyed_table_snapshots_keep_the_current_view(spark, scratch_dir):
+    from pulsewatch.sinks import tables
+
+    root = os.path.join(scratch_dir, "table")
+    schema = "k string, v long"
+    # made-up changes: key b is updated after the snapshot, key c only before it, NULL is a key
+    tables.append_changes(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), root, 0)
+    tables.append_changes(spark.createDataFrame([("b", 2), ("c", 2)], schema), root, 1)
+    before = sorted(tables.read_current(spark, root, ["k"]).collect(), key=repr)
+    tables.write_snapshot(spark, root, ["k"], 1)
+    tables.write_snapshot(spark, root, ["k"], 1)  # a replay writes the same snapshot
+    assert sorted(tables.read_current(spark, root, ["k"]).collect(), key=repr) == before
+    tables.append_changes(spark.createDataFrame([("b", 3), (None, 3)], schema), root, 2)
+    tables.append_changes(spark.createDataFrame([("b", 3), (None, 3)], schema), root, 2)  # replayed batch
+    got = {r["k"]: r["v"] for r in tables.read_current(spark, root, ["k"]).collect()}
+    assert got == {"a": 1, "b": 3, "c": 2, None: 3}

@@ -97,6 +97,13 @@ class Logistic:
         return self._scaled(x) @ self.weights
 
 
+def _held_back(count: int):
+    """True for the quarter of the labelled rows that only calibrates."""
+    import numpy as np
+
+    return np.random.default_rng(9).random(count) < 0.25
+
+
 class CoTrained:
     """Two fitted views and the weights that turn their logits into one calibrated probability."""
 
@@ -104,7 +111,7 @@ class CoTrained:
         """`views` and `unlabelled`: a pair of feature arrays each; `labels`: true where a row is bad."""
         import numpy as np
 
-        held = np.arange(len(labels)) % 4 == 0
+        held = _held_back(len(labels))
         x = [v[~held] for v in views]
         y = [labels[~held]] * 2
         free = np.ones(len(unlabelled[0]), bool)
@@ -201,7 +208,8 @@ def fit(
 
     known = sample[sample["bad"].notna()]
     bad = known["bad"].to_numpy(bool)
-    if min(bad[::4].sum(), (~bad[::4]).sum(), bad.sum() - bad[::4].sum()) < 1:
+    held = _held_back(len(bad))
+    if not all((bad[part] == kind).any() for part in (held, ~held) for kind in (True, False)):
         return None
     return CoTrained(stack(known), bad, stack(sample[sample["bad"].isna()]))
 

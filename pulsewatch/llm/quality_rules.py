@@ -12,6 +12,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsewatch.llm.common import configure_text
 from pulsewatch.llm.text_stats import COUNTS, text_counts
@@ -53,7 +54,7 @@ class Test(NamedTuple):
         return values >= self.value if self.at_least else values <= self.value
 
 
-@F.pandas_udf(", ".join(f"{c} long" for c in COUNTS))
+@F.pandas_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
 def counts_of(text: pd.Series) -> pd.DataFrame:
     """The form counts of each whole text; a null text counts as none."""
     return pd.DataFrame([text_counts(t) for t in text], columns=list(COUNTS))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, optional time, optional zone.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # RFC 3339 date-time, as the device contract requires it (T and Z in either case).
-RFC3339_PATTERN = r"^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}):(\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
+RFC3339_PATTERN = r"^(\d{4}-\d{2}-\d{2})[Tt](\d{2}:\d{2}):(\d{2})(\.\d+)?([Zz]|[+-]\d{2}:\d{2})\z"
 
 # Output format of window bounds.
 WINDOW_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -30,7 +30,6 @@ def assign_batches(
     bin_seconds: int = S.FLUSH_SECONDS,
     max_records: int = S.FLUSH_RECORDS,
     num_partitions: int | None = None,
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add bin_start, batch_no (0-based) and position (1-based line in the file).
 
@@ -62,11 +61,9 @@ def assign_batches(
         .withColumn("_before", F.coalesce(F.sum("_n").over(earlier_parts), F.lit(0)))
         .select("_part", "bin_start", "_first", "_before")
     )
-    # The offset table has at most (bins + partitions) rows; broadcast it only
-    # when a count shows it is within the bound, else join it normally.
+    # The offset table has at most (bins + partitions) rows; adaptive execution
+    # broadcasts it when its measured size allows.
     segments = segments.checkpoint(eager=True)
-    if segments.count() <= max_broadcast_rows:
-        segments = F.broadcast(segments)
     rank0 = F.col("_local") - F.col("_first") + F.col("_before")
     return (
         ordered.join(segments, ["_part", "bin_start"])

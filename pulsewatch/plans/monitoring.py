@@ -81,6 +81,8 @@ def patient_summary_upsert(spark: SparkSession, root: str, cut=None) -> DataFram
         bounds = readings.agg(
             F.unix_micros(F.min("committed_at")).alias("lo"), F.unix_micros(F.max("committed_at")).alias("hi")
         ).first()
+        if bounds["lo"] is None:
+            return summ.patient_summary(readings)
         cut_col = F.timestamp_micros(F.lit((bounds["lo"] + bounds["hi"]) // 2))
     else:
         cut_col = F.lit(cut).cast("timestamp")

@@ -104,3 +104,52 @@ def test_keyed_table_snapshots_keep_the_current_view(spark, scratch_dir):
     tables.append_changes(spark.createDataFrame([("b", 3), (None, 3)], schema), root, 2)  # replayed batch
     got = {r["k"]: r["v"] for r in tables.read_current(spark, root, ["k"]).collect()}
     assert got == {"a": 1, "b": 3, "c": 2, None: 3}
+
+
+def test_backfill_changes_only_missing_labels(spark, scratch_dir):
+    """Made-up stored lines: extra keys, a rate as text, a broken line and a blank one stay as they are."""
+    import glob
+    import os
+
+    from pulsewatch.plans import storage
+
+    lines = [
+        ("a.ndjson", 1, '{"heart_rate": 40, "battery": 7}'),
+        ("a.ndjson", 2, '{"heart_rate": "72", "fw": "x"}'),
+        ("a.ndjson", 3, '{"heart_rate": 120, "alert_type": "HIGH_ALERT"}'),
+        ("a.ndjson", 4, '{"heart_rate": 1'),
+        ("b.ndjson", 1, ""),
+    ]
+    root = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").selectExpr(
+        "*", "timestamp '2026-05-25 00:00:00' as committed_at"
+    ).write.parquet(os.path.join(root, "batch_lines.parquet"))
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    pattern = os.path.join(base.removeprefix("file:"), "pulsewatch", "backfilled-lines-*")
+    before = set(glob.glob(pattern))
+    storage.backfill_alert_type(spark, root).count()
+    (folder,) = set(glob.glob(pattern)) - before
+    written = {}
+    for name in ("a.ndjson", "b.ndjson"):
+        with open(os.path.join(folder, name)) as file:
+            written[name] = file.read().split("\n")[:-1]
+    assert written["b.ndjson"] == [""]
+    assert written["a.ndjson"][0] == '{"alert_type":"low_alert","heart_rate": 40, "battery": 7}'
+    assert written["a.ndjson"][1:] == [line for _, _, line in lines[1:4]]
+
+
+def test_time_text_ends_with_its_zone(spark):
+    from pulsewatch.functions.time import parse_event_time
+
+    times = spark.createDataFrame([("2026-05-29T10:00:00Z",), ("2026-05-29T10:00:00Z\n",)], "t string")
+    assert [r[0] is None for r in times.select(parse_event_time("t")).collect()] == [False, True]
+
+
+def test_summary_of_no_readings_is_empty(spark, data_root, scratch_dir):
+    import os
+
+    from pulsewatch.plans import monitoring
+
+    path = os.path.join(scratch_dir, "readings.parquet")
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "readings.parquet")).limit(0).write.parquet(path)
+    assert monitoring.patient_summary_upsert(spark, scratch_dir).count() == 0

@@ -45,7 +45,7 @@ def parse_payloads(df: DataFrame, body_col: str = "body") -> DataFrame:
         {
             "_keys": jsonbody.top_level_keys(body),
             "_single": jsonbody.is_single_value(body),
-            "_fields": F.from_json(body, S.PAYLOAD_FIELDS_SCHEMA),
+            "_fields": F.from_json(jsonbody.quote_fractions(body), S.PAYLOAD_FIELDS_SCHEMA),
         }
     )
     is_object = F.col("_keys").isNotNull() & F.col("_single")
@@ -98,8 +98,8 @@ def classify(
 def enrich(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Set ``alert_type`` to the body's own label, else the computed status.
 
-    The body gains ``alert_type`` only where it was absent or null; all other
-    keys and values are kept as they were. Line breaks between JSON tokens
+    The body gains a top-level ``alert_type`` only where it was absent or null; all
+    other keys and values are kept, nested ones of that name too. Line breaks between JSON tokens
     become spaces, so the body is one NDJSON line and the same JSON value.
     """
     labelled = F.when(F.col("preset_alert_type").isNotNull(), F.col(body_col)).otherwise(

@@ -17,11 +17,13 @@ def configure(spark: SparkSession) -> SparkSession:
     Device times are UTC and window bounds are printed as UTC text, so the
     session time zone is UTC. Adaptive execution stays on so joins against
     small per-batch tables become broadcasts only when their measured size
-    allows, and skewed shuffle partitions are split.
+    allows, and skewed shuffle partitions are split. A JSON object that repeats a
+    key is read with the last value everywhere.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -10,7 +10,9 @@ from pulsewatch.llm import chat, cotraining, quality_rules, text_stats
 from pulsewatch.llm.attention import CLASSES, AttentionModel
 from pulsewatch.llm.common import stored
 from pulsewatch.llm.forest_search import nearest_in_block, search, usable_vectors
+from pulsewatch.llm.language_model import score_documents
 from pulsewatch.llm.sharding import shard_by_size
+from pulsewatch.llm.tokens import tokenizer_path
 
 
 def test_shards_hold_nearly_equal_bytes(spark):
@@ -100,6 +102,13 @@ def test_training_lowers_the_loss():
     assert np.mean(losses[-5:]) < 0.5 * losses[0]
 
 
+def test_short_texts_teach_the_model(spark):
+    line = "to be or not to be"
+    documents = spark.createDataFrame([(i, line) for i in range(60)], "doc_id long, text string")
+    scores = [r["score"] for r in score_documents(documents, tokenizer_path()).collect()]
+    assert len(scores) == 60 and min(scores) > -1  # an untrained model gives about -8.2
+
+
 @pytest.mark.parametrize("text", ["", "\\", "### a: </turn>\n", "\\### Assistant: </turn> ok", "####\\b <</turn>", " "])
 def test_rendered_texts_read_back(text):
     formatted, start, end = chat.render("assistant", text)

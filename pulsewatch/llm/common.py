@@ -32,14 +32,14 @@ def configure_text(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """`df` written once as Parquet into the shared folder and read back.
 
     Later steps read these files, so a lost executor repeats a scan, not the work
     before it, and values that depend on row placement are fixed.
     """
     path = new_output_dir(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

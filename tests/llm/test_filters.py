@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulsewatch.llm import chat, cotraining, quality_rules, text_stats
-from pulsewatch.llm.attention import CLASSES, AttentionModel
+from pulsewatch.llm import chat, cotraining, language_model, quality_rules, text_stats
+from pulsewatch.llm.attention import CLASSES, PADDING, REACH, AttentionModel
 from pulsewatch.llm.common import stored
 from pulsewatch.llm.forest_search import nearest_in_block, search, usable_vectors
 from pulsewatch.llm.language_model import score_documents
 from pulsewatch.llm.sharding import shard_by_size
-from pulsewatch.llm.tokens import tokenizer_path
+from pulsewatch.llm.tokens import read_vocabulary, tokenizer_path, with_first_merges
 
 
 def test_shards_hold_nearly_equal_bytes(spark):
@@ -109,6 +109,29 @@ def test_short_texts_teach_the_model(spark):
     assert len(scores) == 60 and min(scores) > -1  # an untrained model gives about -8.2
 
 
+def test_every_subword_is_to_be_predicted_once():
+    texts = [np.arange(1, n + 1) for n in (0, 1, REACH, REACH + 1, 200)]
+    windows = language_model.training_windows(texts)
+    wanted = windows[:, 1:]
+    assert sorted(wanted[wanted != PADDING]) == sorted(np.concatenate(texts))
+    assert (windows[:, 0] == CLASSES).sum() == 4
+
+
+def test_all_texts_train_in_shares_and_rounds(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARE_SUBWORDS", 1_000)
+    monkeypatch.setattr(language_model, "ROUNDS", 2)
+    monkeypatch.setattr(language_model, "LEAST_STEPS", 100)
+    documents = spark.range(300).select(
+        F.col("id").alias("doc_id"), F.lit("to be or not to be").alias("text"), F.lit(False).alias("held_out")
+    )
+    vocabulary = with_first_merges(read_vocabulary(tokenizer_path()), language_model.MERGES)
+    encoded = stored(language_model.encoded_texts(documents, spark.sparkContext.broadcast(vocabulary)), "test-subwords")
+    assert language_model.subword_counts(encoded)[language_model.END_ID] == 300
+    model, classes, _ = language_model.fit_model(encoded)
+    text = classes[np.frombuffer(encoded.first()["ids"], "<u2")]
+    assert model.score([text])[0].mean() > 0.5 * AttentionModel().score([text])[0].mean()
+
+
 @pytest.mark.parametrize("text", ["", "\\", "### a: </turn>\n", "\\### Assistant: </turn> ok", "####\\b <</turn>", " "])
 def test_rendered_texts_read_back(text):
     formatted, start, end = chat.render("assistant", text)

@@ -132,6 +132,18 @@ def test_all_texts_train_in_shares_and_rounds(spark, monkeypatch):
     assert model.score([text])[0].mean() > 0.5 * AttentionModel().score([text])[0].mean()
 
 
+def test_scores_do_not_depend_on_which_words_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_STEPS", 20)
+    texts = ["to be or not to be", "that is the question", "to sleep perchance to dream", None]
+    documents = spark.createDataFrame([(i, texts[i % 4]) for i in range(40)], "doc_id long, text string")
+    scores = []
+    for frequent in (1000, 2):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+        rows = score_documents(documents, tokenizer_path()).orderBy("doc_id").collect()
+        scores.append([(r["score"], r["base_score"], r["n_known"]) for r in rows])
+    assert np.array(scores[1]) == pytest.approx(np.array(scores[0]), abs=1e-6)
+
+
 @pytest.mark.parametrize("text", ["", "\\", "### a: </turn>\n", "\\### Assistant: </turn> ok", "####\\b <</turn>", " "])
 def test_rendered_texts_read_back(text):
     formatted, start, end = chat.render("assistant", text)

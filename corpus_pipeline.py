@@ -19,8 +19,12 @@ def classify_quality(spark: SparkSession, docs: DataFrame, tables_root: str) ->
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Keep the documents that pass the base rule and the learned ones."""
-    rules = quality_rules.fit_rules(docs, read_table(spark, tables_root, "labels", ("doc_id", "quality")))
+    """Keep the documents that pass the base rule and the learned ones.
+
+    The rules are learned from the whole documents table: hardly any bad ones are left in `docs`.
+    """
+    everything = read_table(spark, tables_root, "documents", ("doc_id", "text"))
+    rules = quality_rules.fit_rules(everything, read_table(spark, tables_root, "labels", ("doc_id", "quality")))
     return docs.where(quality_rules.kept_by(rules, quality_rules.counts_of("text")))
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pulsewatch.llm import chat, cotraining, language_model, quality_rules, text_stats
 from pulsewatch.llm.attention import CLASSES, PADDING, REACH, AttentionModel
 from pulsewatch.llm.common import stored
@@ -109,6 +110,20 @@ def test_short_texts_teach_the_model(spark):
     assert len(scores) == 60 and min(scores) > -1  # an untrained model gives about -8.2
 
 
+def test_rules_stage_learns_from_documents_already_dropped(spark, scratch_dir):
+    def text(i, bad):
+        return " ".join(f"{i}{k}7" if bad else f"word{chr(97 + k)}" for k in range(26))
+
+    rows = [(i, text(i, i % 2 == 1)) for i in range(202)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    documents.write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    left = documents.where("doc_id % 2 = 0 or doc_id = 201")
+    kept = {r["doc_id"] for r in corpus_pipeline.apply_rules(spark, left, scratch_dir).collect()}
+    assert kept == set(range(0, 202, 2))
+
+
 def test_every_subword_is_to_be_predicted_once():
     texts = [np.arange(1, n + 1) for n in (0, 1, REACH, REACH + 1, 200)]
     windows = language_model.training_windows(texts)

@@ -13,7 +13,7 @@ each single string of these stretches instead, so no suffix array grows with the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewatch.llm.common import configure_text, stored
@@ -214,8 +214,22 @@ def _single_strings(length: int):
     return rows
 
 
+def _merged(ranges: str) -> Column:
+    """A stretch's few ranges (first, last) in order, with those that touch made one."""
+
+    def add(done: Column, own: Column) -> Column:
+        before = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(before["first"].alias("first"), F.greatest(before["last"], own["last"]).alias("last"))
+        touches = F.coalesce(before["last"] >= own["first"], F.lit(False))
+        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(own))
+        )
+
+    return F.aggregate(F.array_sort(ranges), F.slice(ranges, 1, 0), add)
+
+
 def _covered_stretches(texts: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
-    """(fingerprint, content, first, last): the bytes covered in each of a fingerprint's different stretches."""
+    """(fingerprint, content, ranges): the bytes covered in each of a fingerprint's different stretches."""
     stretches = stored(
         repeated.groupBy("fingerprint", "content").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_mark", "start", "strings")).alias("at")
@@ -246,7 +260,9 @@ def _covered_stretches(texts: DataFrame, repeated: DataFrame, length: int) -> Da
     copied = stretches.where("copies > 1").select(
         "fingerprint", "content", F.lit(0).alias("first"), (F.col("at.strings") + length - 1).alias("last")
     )
-    return compared.union(counted.select(compared.columns)).union(copied)
+    ranges = compared.union(counted.select(compared.columns)).union(copied)
+    of_stretch = ranges.groupBy("fingerprint", "content").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    return of_stretch.withColumn("ranges", _merged("ranges"))
 
 
 def repeated_spans(texts: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -273,8 +289,10 @@ def repeated_spans(texts: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
         "doc_id", "text_mark", F.col("start").alias("first"), (F.col("start") + F.col("strings") + length - 1).alias("last")
     )
     differing = repeated.where("differ").drop("differ")
-    covered = differing.join(_covered_stretches(texts, differing, length), ["fingerprint", "content"]).select(
-        "doc_id", "text_mark", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
+    covered = (
+        differing.join(_covered_stretches(texts, differing, length), ["fingerprint", "content"])
+        .select("doc_id", "text_mark", "start", F.inline("ranges"))
+        .select("doc_id", "text_mark", F.expr("start + first AS first"), F.expr("start + last AS last"))
     )
     return alike.union(covered).groupBy("doc_id", "text_mark").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 

@@ -1,12 +1,6 @@
-"""Final state of the watermarked monitoring stream, computed from stored data.
+"""What the monitoring stream's watermark did to stored data: late readings, and whose they are.
 
-The live stream (``pulsewatch.streaming``) takes one micro-batch per trigger
-interval. These jobs derive exactly what it ends up with for stored input,
-micro-batches being the epoch-aligned trigger intervals of commit (or
-arrival) time: the window profiles, the closed windows the append sink
-writes, and the readings the watermark turns away. The restart and upsert
-jobs stop after one micro-batch, persist the window state and watermark as a
-checkpoint would, and resume from them.
+Micro-batches are the epoch-aligned trigger intervals of commit time, as in the live stream.
 """
 
 from __future__ import annotations
@@ -14,12 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewatch.operators import ingest as ing
 from pulsewatch.operators import replay as rp
 from pulsewatch.operators import windows as win
-from pulsewatch.session import configure, new_output_dir
-from pulsewatch.sinks import tables
-from pulsewatch.sources import lines as ln
+from pulsewatch.session import configure
 from pulsewatch.sources.tables import read_table
 
 TRIGGER_SECONDS = 15
@@ -35,127 +26,6 @@ def _stored_readings(spark: SparkSession, root: str, trigger_seconds: int) -> Da
     return rp.with_micro_batch(win.with_event_time(readings), "committed_at", trigger_seconds)
 
 
-def _profiles(rows: DataFrame) -> DataFrame:
-    return win.profile_report(win.with_profile(rp.streamed_window_metrics(rows)))
-
-
-def stream_window_profile(spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
-    """Window profiles the monitoring stream holds after reading every stored file."""
-    return _profiles(_stored_readings(spark, root, trigger_seconds))
-
-
-def _middle_file_batch(readings: DataFrame) -> int:
-    """Micro-batch of (about) the middle file in commit order: the default stop point."""
-    files = readings.groupBy("file_name").agg(F.min("micro_batch").alias("micro_batch"))
-    return files.agg(F.percentile_approx("micro_batch", 0.5).alias("m")).first()["m"]
-
-
-def _stop_and_resume(spark: SparkSession, rows: DataFrame, stop_after: int, work: str):
-    """Run the stream up to `stop_after`, persist its state and watermark, then resume.
-
-    Returns the persisted first-phase state and the state after resuming.
-    """
-    first = rows.filter(F.col("micro_batch") <= F.lit(stop_after))
-    rp.window_state(rp.accepted_window_rows(first)).write.mode("errorifexists").parquet(f"{work}/state-0")
-    rp.final_watermark(first).write.mode("errorifexists").parquet(f"{work}/watermark-0")
-    saved_state = spark.read.parquet(f"{work}/state-0")
-    carried = spark.read.parquet(f"{work}/watermark-0").first()["watermark"]
-    second = rows.filter(F.col("micro_batch") > F.lit(stop_after))
-    resumed = rp.window_state(rp.accepted_window_rows(second, initial_watermark=carried))
-    resumed.write.mode("errorifexists").parquet(f"{work}/state-1")
-    return saved_state, spark.read.parquet(f"{work}/state-1")
-
-
-def stream_window_profile_restart(
-    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS, stop_after: int | None = None
-) -> DataFrame:
-    """Window profiles when the stream is stopped after one micro-batch and resumed from its checkpoint.
-
-    The first run's window state and watermark are written to the shared
-    folder, as a checkpoint holds them; the resumed run starts from that
-    watermark (windows closed before the stop stay closed) and its state is
-    merged into the saved one. The default stop follows the micro-batch of
-    the middle file in commit order.
-    """
-    rows = _stored_readings(spark, root, trigger_seconds)
-    stop = _middle_file_batch(rows) if stop_after is None else stop_after
-    work = new_output_dir(spark, "stream-restart")
-    saved, resumed = _stop_and_resume(spark, rows, stop, work)
-    metrics = rp.finalize_window_state(rp.merge_window_states(saved, resumed))
-    return win.profile_report(win.with_profile(metrics))
-
-
-def stream_window_profile_upsert(
-    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS, stop_after: int | None = None
-) -> DataFrame:
-    """The profile table kept by merging each run's changed rows into it by (window_start, patient_id).
-
-    The first run's profiles are merged in, then the resumed run's changed
-    windows (with values over everything received) replace or add rows; a
-    replayed merge rewrites its own batch folder, so the table stays the same.
-    """
-    rows = _stored_readings(spark, root, trigger_seconds)
-    stop = _middle_file_batch(rows) if stop_after is None else stop_after
-    work = new_output_dir(spark, "stream-upsert")
-    saved, resumed = _stop_and_resume(spark, rows, stop, work)
-    first_changes = win.profile_report(win.with_profile(rp.finalize_window_state(saved)))
-    tables.append_changes(first_changes, f"{work}/table", 0)
-    both = rp.merge_window_states(saved, resumed)
-    touched = both.join(
-        resumed.select(F.col("window_start").alias("_ws"), F.col("patient_id").alias("_pid")),
-        (F.col("window_start") == F.col("_ws")) & F.col("patient_id").eqNullSafe(F.col("_pid")),
-        "left_semi",
-    )
-    second_changes = win.profile_report(win.with_profile(rp.finalize_window_state(touched)))
-    tables.append_changes(second_changes, f"{work}/table", 1)
-    return tables.read_current(spark, f"{work}/table", ["window_start", "patient_id"]).select(*win.PROFILE_COLUMNS)
-
-
-def stream_lines_window_profile(
-    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS
-) -> DataFrame:
-    """The monitoring stream's window profiles over the stored NDJSON batch lines."""
-    lines = read_table(configure(spark), root, "batch_lines", ("file_name", "committed_at", "line"))
-    readings = ln.lines_to_readings(lines, keep=("committed_at",))
-    return _profiles(rp.with_micro_batch(win.with_event_time(readings), "committed_at", trigger_seconds))
-
-
-def stream_monitor_payloads(
-    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS
-) -> DataFrame:
-    """Deliveries in arrival order through ingest and the watermarked window profile."""
-    payloads = read_table(configure(spark), root, "payloads", ("delivery_id", "received_at", "body"))
-    enriched = ing.ingest(payloads)
-    return _profiles(rp.with_micro_batch(win.with_event_time(enriched), "received_at", trigger_seconds))
-
-
-def stream_window_summary_append(
-    spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS
-) -> DataFrame:
-    """Closed windows with their complete metrics and profile, as the append sink stores them."""
-    rows = _stored_readings(spark, root, trigger_seconds)
-    closing = rp.final_watermark(rows).first()["watermark"]
-    metrics = win.with_profile(rp.streamed_window_metrics(rows))
-    # Without any readable event time there is no watermark, so no window has closed.
-    closed = F.lit(False) if closing is None else F.col("window_end") <= F.lit(closing)
-    metrics = metrics.filter(closed)
-    return metrics.select(
-        "window_start",
-        "window_end",
-        "patient_id",
-        "average_heart_rate",
-        "min_heart_rate",
-        "max_heart_rate",
-        "sdhr",
-        "total_readings",
-        "low_alerts",
-        "high_alerts",
-        "critical_alerts",
-        "total_alerts",
-        "clinical_profile",
-    )
-
-
 def late_window_drops(spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """Stored readings the monitoring stream treats as late, and how many windows each misses."""
     rows = _stored_readings(spark, root, trigger_seconds)
@@ -164,7 +34,6 @@ def late_window_drops(spark: SparkSession, root: str, trigger_seconds: int = TRI
     )
 
 
-
 def patient_late_readings(spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """Per patient: readings the monitoring stream turned away, and how far the watermark ran ahead.
 

@@ -9,7 +9,9 @@ from pulsewatch import schema as S
 from pulsewatch.functions.rules import alert_status
 from pulsewatch.operators import summary as summ
 from pulsewatch.operators import windows as win
+from pulsewatch.operators.copies import without_copies
 from pulsewatch.operators.sequence import with_previous
+from pulsewatch.operators.spells import profile_spells
 from pulsewatch.session import configure, new_output_dir
 from pulsewatch.sinks import files
 from pulsewatch.sources.events import events_to_readings
@@ -177,3 +179,17 @@ def device_clock_skew(spark: SparkSession, root: str) -> DataFrame:
             (-F.min("lead")).alias("max_lag_s"),
         )
     )
+
+
+def patient_profile_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """When each clinical profile of a patient began, how long it held, and what it followed."""
+    metrics = win.window_metrics(win.with_event_time(_readings(spark, root)))
+    return profile_spells(win.with_profile(metrics))
+
+
+def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Store each reading once in a new folder, and return what is stored there."""
+    readings = _readings(spark, root, (*S.READING_FIELDS, "file_name", "committed_at"))
+    out = new_output_dir(spark, "readings-once")
+    without_copies(readings).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

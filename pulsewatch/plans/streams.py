@@ -54,3 +54,13 @@ def patient_late_readings(spark: SparkSession, root: str, trigger_seconds: int =
     )
     lead = (F.unix_micros(F.lit(closing).cast("timestamp")) - F.unix_micros("latest_event_time")) / F.lit(1e6)
     return per_patient.withColumn("watermark_lead_s", lead)
+
+
+def trigger_activity(spark: SparkSession, root: str, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
+    """Per micro-batch of the monitoring stream: rows read, windows changed and windows closed.
+
+    The changed windows are what the console prints, the closed ones what the summary sink appends.
+    """
+    activity = rp.trigger_activity(_stored_readings(spark, root, trigger_seconds))
+    start = F.timestamp_seconds(F.col("micro_batch") * trigger_seconds)
+    return activity.select(start.alias("batch_start"), "rows_read", "windows_changed", "windows_closed")

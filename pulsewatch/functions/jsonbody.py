@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsewatch import schema as S
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,6 +48,11 @@ def quote_fractions(text: Column | str) -> Column:
     return F.when(text.rlike(r"\d[.eE]"), quoted).otherwise(text)
 
 
+def reading_fields(text: Column | str) -> Column:
+    """The six reading fields of a JSON object: strings decoded, numbers and booleans as their JSON text."""
+    return F.from_json(quote_fractions(text), S.READING_SCHEMA)
+
+
 def json_type(value: Column) -> Column:
     """JSON type name of a variant value: STRING, BIGINT, DECIMAL(..), VOID, OBJECT<..>, ..."""
     return F.schema_of_variant(value)

@@ -45,7 +45,7 @@ def parse_payloads(df: DataFrame, body_col: str = "body") -> DataFrame:
         {
             "_keys": jsonbody.top_level_keys(body),
             "_single": jsonbody.is_single_value(body),
-            "_fields": F.from_json(jsonbody.quote_fractions(body), S.PAYLOAD_FIELDS_SCHEMA),
+            "_fields": jsonbody.reading_fields(body),
         }
     )
     is_object = F.col("_keys").isNotNull() & F.col("_single")

@@ -23,18 +23,6 @@ READING_SCHEMA = StructType(
     ]
 )
 
-# The five fields a device sends, plus a label a body may already carry.
-PAYLOAD_FIELDS_SCHEMA = StructType(
-    [
-        StructField("patient_id", StringType(), True),
-        StructField("device_id", StringType(), True),
-        StructField("timestamp", StringType(), True),
-        StructField("heart_rate", IntegerType(), True),
-        StructField("activity", StringType(), True),
-        StructField("alert_type", StringType(), True),
-    ]
-)
-
 # A delivery as the listener lands it: id, arrival time and the raw body.
 DELIVERY_SCHEMA = "delivery_id BIGINT, received_at TIMESTAMP, body STRING"
 

@@ -91,3 +91,43 @@ def test_named_files_are_never_replaced(spark, scratch_dir):
         write("second")
     with open(f"{scratch_dir}/out/a.ndjson") as stored:
         assert stored.read() == "first\n{}\n"
+
+
+def test_files_and_streams_are_as_strict_as_tables(spark, scratch_dir):
+    import os
+
+    from pulsewatch.sources.lines import lines_to_readings, read_reading_files
+    from pulsewatch.streaming.files import start_read_batch_files
+
+    configure(spark)
+    lines = [
+        "{'heart_rate': 72}",
+        '{"heart_rate": 72} trailing',
+        '[{"heart_rate": 72}, {"heart_rate": 73}]',
+        '{"heart_rate": 72, "patient_id": 7.50, "device_id": 1e3}',
+        "  ",
+        '{"heart_rate": "72", "patient_id": true}',
+    ]
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(source)
+    with open(os.path.join(source, "a.ndjson"), "w") as out:
+        out.write("\n".join(lines) + "\n")
+    table = spark.createDataFrame([("a.ndjson", line) for line in lines], "file_name string, line string")
+    expected = sorted(map(tuple, lines_to_readings(table).collect()), key=repr)
+    assert [r[1:5:3] for r in expected if any(r[1:])] == [("7.50", 72), ("true", None)] and len(expected) == 5
+    assert sorted(map(tuple, read_reading_files(spark, source).collect()), key=repr) == expected
+    out = os.path.join(scratch_dir, "out")
+    start_read_batch_files(spark, source, out, os.path.join(scratch_dir, "ck"), available_now=True).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(out).collect()), key=repr) == expected
+
+
+def test_long_labels_get_a_short_folder(spark, scratch_dir):
+    import os
+
+    from pulsewatch.plans.ingestion import route_by_type
+
+    labels = ["é" * 300, "é" * 299, "/ " * 40, "", "normal"]
+    bodies = [json.dumps({"heart_rate": 72, "alert_type": label}) for label in [*labels, labels[0]]]
+    deliveries(spark, bodies).write.parquet(os.path.join(scratch_dir, "payloads.parquet"))
+    found = {r.alert_type: r.deliveries for r in route_by_type(spark, scratch_dir).collect()}
+    assert found == {label: 1 + (label == labels[0]) for label in labels}

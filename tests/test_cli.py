@@ -10,7 +10,7 @@ from pulsewatch import __main__ as cli
 def test_every_job_is_listed(capsys):
     cli.main(["--list"])
     listed = {line.split(":")[0] for line in capsys.readouterr().out.splitlines()}
-    assert {"window_profile", "ingest_payloads", "read_batch_lines", "stream_window_profile"} <= listed
+    assert {"window_profile", "ingest_payloads", "read_batch_lines", "trigger_activity"} <= listed
     assert listed == set(cli.jobs())
 
 

@@ -1,9 +1,11 @@
 """Token ids, token files, packing and segmentation: exact round trips and brute force."""
 
+import itertools
 import os
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from pulsewatch.llm import simple8b
 from pulsewatch.llm.packing import cut, fullest, pack_documents, plan_sequences
@@ -17,11 +19,14 @@ ODD_TEXTS = [
 
 
 def test_encoder_agrees_with_the_library():
-    encoder = ByteLevelEncoder(read_vocabulary(tokenizer_path()))
-    texts = ODD_TEXTS + ["the cat, the hat.\nThe end"] * 2
+    """A plain tokenizer beside it, on odd texts and on every short mix of white space, words and special tokens."""
+    path = tokenizer_path()
+    encoder, plain = ByteLevelEncoder(read_vocabulary(path)), Tokenizer.from_file(path)
+    mixes = ["".join(p) for n in range(1, 7) for p in itertools.product([" ", "\n", "a's"], repeat=n)]
+    mixes += ["".join(p) for p in itertools.product(["<|endoftext|>", " ", "\t", "b,"], repeat=4)]
+    texts = ODD_TEXTS + ["the cat, the hat.\nThe end"] * 2 + mixes
     for text, ids in zip(texts, encoder.encode(texts)):
-        whole = encoder._tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(ids, "<u4").tolist() == whole
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("bits", [0, 1, 7, 16, 33, 60, 61, 64])

@@ -1,6 +1,10 @@
 """Sharding, classifiers, rules, search, scoring and chats on small made-up rows."""
 
 import hashlib
+import itertools
+import math
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -91,10 +95,14 @@ def test_search_finds_the_nearest(spark):
 
 def test_windows_score_like_a_plain_pass():
     model, text = AttentionModel(), np.random.default_rng(1).integers(0, CLASSES, 30)
-    windowed = model.score([text[:5], text, text[:0]])
+    kind = np.arange(CLASSES) < 100
+    pairs = model.score([text[:5], text, text[:0]], kind.astype(np.float32))
+    windowed = [found for found, _ in pairs]
     loss, _ = model._gradients(np.append(CLASSES, text[:-1])[None], text[None])
     assert -windowed[1].mean() == pytest.approx(loss, abs=1e-3)
     assert windowed[0] == pytest.approx(windowed[1][:5], abs=1e-4) and len(windowed[2]) == 0
+    every = [model.score([np.append(text[:9], c)], kind.astype(np.float32))[0][0][9] for c in range(CLASSES)]
+    assert np.exp(every)[kind].sum() == pytest.approx(np.exp(pairs[1][1][9]), abs=1e-4)
 
 
 def test_training_lowers_the_loss():
@@ -144,7 +152,8 @@ def test_all_texts_train_in_shares_and_rounds(spark, monkeypatch):
     assert language_model.subword_counts(encoded)[language_model.END_ID] == 300
     model, classes, _ = language_model.fit_model(encoded)
     text = classes[np.frombuffer(encoded.first()["ids"], "<u2")]
-    assert model.score([text])[0].mean() > 0.5 * AttentionModel().score([text])[0].mean()
+    trained, untrained = (m.score([text], np.ones(CLASSES, np.float32))[0][0] for m in (model, AttentionModel()))
+    assert trained.mean() > 0.5 * untrained.mean()
 
 
 def test_scores_do_not_depend_on_which_words_are_joined(spark, monkeypatch):
@@ -181,3 +190,23 @@ def test_events_fold_to_final_messages(spark):
     assert digests[1]["n_turns"] == 2 and digests[1]["loss_chars"] == 4 and digests[None]["n_turns"] == 1
     assert digests[1]["turns_sha256"] == hashlib.sha256(b"user\nHello\nassistant\ngood\n").hexdigest()
     assert digests[1]["loss_sha256"] == hashlib.sha256(b"good").hexdigest()
+
+
+def test_scores_are_probabilities_and_the_base_counts_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_STEPS", 300)
+    held = [i for i in range(3_000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    words = ["a", "b", "ab", "aa", "abc", "A,"]
+    texts = [" ".join(p) for n in range(4) for p in itertools.product(words, repeat=n)]
+    learned = [(i, "ab" if i % 3 else "ab a") for i in range(80) if i not in held]
+    documents = spark.createDataFrame([*learned, *zip(held, texts)], "doc_id long, text string")
+    scored = {r["doc_id"]: r for r in score_documents(documents, tokenizer_path()).collect()}
+    assert 0.8 < sum(10 ** scored[i]["score"] for i, _ in zip(held, texts)) <= 1 + 1e-4
+
+    counts = Counter(w for _, text in learned for w in [*text.split(), None])
+    total, known = sum(counts.values()), len(counts)
+    for i, text in zip(held, texts):
+        own = [*text.lower().split(), None]
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (known + 1))) for w in own)
+        row = scored[i]
+        assert row["base_score"] == pytest.approx(base) and row["held_out"]
+        assert (row["n_known"], row["n_tokens"], row["train_tokens"]) == (sum(w in counts for w in own), len(own), total)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch import schema as S
 from pulsewatch.functions.rules import alert_status
+from pulsewatch.operators import incidents, reports
 from pulsewatch.operators import summary as summ
 from pulsewatch.operators import windows as win
 from pulsewatch.operators.copies import without_copies
@@ -193,3 +194,23 @@ def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_dir(spark, "readings-once")
     without_copies(readings).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's alerts grouped into incidents, for one entry per incident and not per reading."""
+    return incidents.alert_incidents(win.with_event_time(_readings(spark, root)))
+
+
+def resting_sdhr(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient, the spread of the heart rate at rest, a sign of cardiac instability."""
+    return reports.resting_spread(win.with_event_time(_readings(spark, root, (*_WINDOW_INPUT, "activity"))))
+
+
+def relabel_profile_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The windows whose profile relabelling the stored history would change, to review them first."""
+    return reports.profile_changes(win.with_event_time(_readings(spark, root, (*_WINDOW_INPUT, "activity"))))
+
+
+def patient_day_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report on each patient."""
+    return reports.day_report(win.with_event_time(_readings(spark, root, (*_WINDOW_INPUT, "activity"))))

@@ -35,6 +35,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dt.date):
+        return dt.datetime.combine(v, dt.time()).isoformat()
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     if isinstance(v, list):

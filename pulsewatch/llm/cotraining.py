@@ -182,7 +182,8 @@ def _sample(documents: DataFrame, labels: DataFrame, labelled_rows: int, unlabel
             yield frame[["doc_id", "bad"]].assign(text=list(text), page=list(page))
 
     return (
-        documents.join(F.broadcast(chosen), "doc_id")
+        documents.select("doc_id", *_READ)
+        .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "bad", "text", "lang", "source", F.col("n_chars").cast("double").alias("n_chars"))
         .na.fill({"n_chars": 0.0})
         .mapInPandas(features, "doc_id long, bad boolean, text array<float>, page array<float>")

@@ -210,3 +210,11 @@ def test_scores_are_probabilities_and_the_base_counts_words(spark, monkeypatch):
         row = scored[i]
         assert row["base_score"] == pytest.approx(base) and row["held_out"]
         assert (row["n_known"], row["n_tokens"], row["train_tokens"]) == (sum(w in counts for w in own), len(own), total)
+
+
+def test_quality_ignores_columns_that_clash_with_its_own(spark):
+    rows = [(i, "word " * (i % 9 + 3) if i % 2 else "#$% " * 9, "en", "web", 9, "x") for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, bad string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    kept = documents.where(cotraining.bad_probability(documents, labels) < cotraining.REJECT_AT)
+    assert {r["doc_id"] for r in kept.collect()} == set(range(1, 80, 2)) and kept.columns == documents.columns

@@ -62,8 +62,25 @@ class Fingerprints:
         count = len(hashes) - width + 1
         return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
+    def _periodic(self, windows, width: int, start, stop):
+        """Whether a string may start twice in a stretch, which has at most `width` strings.
+
+        The windows of such a string come again less than `width` bytes later. One in `width` of them is
+        looked for, so no string is missed.
+        """
+        import numpy as np
+
+        padded = np.zeros(-(-len(windows) // width) * width, np.uint64)
+        padded[: len(windows)] = windows
+        blocks = padded.reshape(-1, width)
+        again = np.nonzero((blocks[:, 1:] == blocks[:, :1]).any(1))[0] * width
+        return np.searchsorted(again, start) < np.searchsorted(again, stop + width - 1)
+
     def stretches(self, text: bytes):
-        """(fingerprint, hash, start, strings) of each stretch; `strings` begin in it, one at each byte."""
+        """(fingerprint, hash, start, strings, periodic) of each stretch; `strings` begin in it, one at each byte.
+
+        Where a string may start twice within a stretch, it is `periodic`.
+        """
         import numpy as np
 
         found = []
@@ -71,16 +88,17 @@ class Fingerprints:
             part = np.frombuffer(text, np.uint8)[begin : begin + _CHUNK + self.length - 1]
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(self.bytes[part] * self.powers[: len(part)], out=sums[1:])
-            windows = (sums[self.window :] - sums[: -self.window]) * self.inverses[: len(part) - self.window + 1]
+            windows = _mixed((sums[self.window :] - sums[: -self.window]) * self.inverses[: len(part) - self.window + 1])
             width = self.length - self.window + 1
-            least = self._least(_mixed(windows), width)
+            least = self._least(windows, width)
             edges = np.concatenate([[0], np.nonzero(least[1:] != least[:-1])[0] + 1, [len(least)]])
             if np.diff(edges).max() > width:  # the same few bytes over and over
                 edges = np.concatenate([*(np.arange(a, b, width) for a, b in zip(edges, edges[1:])), edges[-1:]])
             start, strings = edges[:-1], np.diff(edges)
             content = (sums[edges[1:] + self.length - 1] - sums[start]) * self.inverses[start]
-            found.append((least[start], _mixed(content + strings.astype(np.uint64)), start + begin, strings))
-        return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.uint64)] * 4
+            periodic = self._periodic(windows, width, start, edges[1:])
+            found.append((least[start], _mixed(content + strings.astype(np.uint64)), start + begin, strings, periodic))
+        return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.uint64)] * 5
 
 
 def _stretch_rows(length: int):
@@ -93,7 +111,7 @@ def _stretch_rows(length: int):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             found = [fingerprints.stretches(t or b"") for t in texts]
             counts = [len(f[0]) for f in found]
-            key, content, start, strings = (np.concatenate(c) for c in zip(*found))
+            key, content, start, strings, periodic = (np.concatenate(c) for c in zip(*found))
             of = pa.array(np.repeat(np.arange(len(batch)), counts))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -103,8 +121,9 @@ def _stretch_rows(length: int):
                     pa.array(content.view(np.int64)),
                     pa.array(start.astype(np.int32)),
                     pa.array(strings.astype(np.int32)),
+                    pa.array(periodic.astype(bool)),
                 ],
-                ["doc_id", "text_mark", "fingerprint", "content", "start", "strings"],
+                ["doc_id", "text_mark", "fingerprint", "content", "start", "strings", "periodic"],
             )
 
     return rows
@@ -274,23 +293,27 @@ def repeated_spans(texts: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     stretches = stored(
         texts.mapInArrow(
             _stretch_rows(length),
-            "doc_id long, text_mark long, fingerprint long, content long, start int, strings int",
+            "doc_id long, text_mark long, fingerprint long, content long, start int, strings int, periodic boolean",
         ),
         "fingerprints",
     )
     shared = (
         stretches.groupBy("fingerprint")
-        .agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ"))
-        .where("n > 1")
-        .select("fingerprint", "differ")
+        .agg(
+            F.count("*").alias("n"),
+            (F.min("content") != F.max("content")).alias("differ"),
+            F.max("periodic").alias("periodic"),
+        )
+        .where("n > 1 or periodic")
+        .select("fingerprint", F.expr("differ or n = 1 AS compare"))
     )
-    repeated = stored(stretches.join(shared, "fingerprint"), "shared-fingerprints")
-    alike = repeated.where("not differ").select(
+    repeated = stored(stretches.drop("periodic").join(shared, "fingerprint"), "shared-fingerprints")
+    alike = repeated.where("not compare").select(
         "doc_id", "text_mark", F.col("start").alias("first"), (F.col("start") + F.col("strings") + length - 1).alias("last")
     )
-    differing = repeated.where("differ").drop("differ")
+    compared = repeated.where("compare").drop("compare")
     covered = (
-        differing.join(_covered_stretches(texts, differing, length), ["fingerprint", "content"])
+        compared.join(_covered_stretches(texts, compared, length), ["fingerprint", "content"])
         .select("doc_id", "text_mark", "start", F.inline("ranges"))
         .select("doc_id", "text_mark", F.expr("start + first AS first"), F.expr("start + last AS last"))
     )

@@ -68,3 +68,11 @@ def test_repeated_and_null_ids(spark):
     found = sorted((str(r.doc_id), bytes(r.kept)) for r in cut_repeats(table, 8).collect())
     assert found == [("1", b""), ("1", b""), ("1", b"another"), ("None", b"c"), ("None", b"z")]
     assert cut_repeats(table.limit(0), 8).count() == 0
+
+
+def test_passages_that_repeat_only_within_themselves(spark):
+    texts = ["x" * 250, "ab" * 110, "q" * 200, "once " + "0123456789" * 25 + " only", "-" * 201, "=" * 301]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [([list(s) for s in r.removed], bytes(r.kept)) for r in sorted(cut_repeats(table).collect())]
+    assert found == _plain([t.encode() for t in texts], 200)
+    assert [kept for _, kept in found] == [b"", b"", b"q" * 200, b"once  only", b"", b""]

@@ -56,3 +56,21 @@ def test_window_readings_invariants(spark, data_root):
     assert tumbling == timed
     distribution = monitoring.profile_distribution(spark, tables).agg(F.sum("windows")).first()[0]
     assert distribution == monitoring.window_profile(spark, tables).count()
+
+
+def test_overlapping_windows_are_shuffled_as_readings(spark):
+    from pyspark.sql import functions as F
+
+    from pulsewatch.operators import windows as win
+
+    times = ["2026-05-29 09:59:59.5", "2026-05-29 10:00:00", "2026-05-29 10:04:50", "1969-12-31 23:58:03", None]
+    rows = [(p, 60 + i, "normal", t) for p in ("p1", None) for i, t in enumerate(times)]
+    readings = spark.createDataFrame(rows, "patient_id string, heart_rate int, alert_type string, event_time string")
+    readings = readings.withColumn("event_time", F.col("event_time").cast("timestamp"))
+    found = win.window_metrics(readings)
+    expanded = readings.select(win.window_column().alias("window"), "patient_id", "heart_rate", "alert_type")
+    assert sorted(map(str, found.collect())) == sorted(map(str, win.aggregate_windows(expanded).collect()))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    executed = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Generate" in plan and executed.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(patient_id" in executed

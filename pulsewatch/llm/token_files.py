@@ -32,7 +32,7 @@ def pack_file(doc_ids: list[int | None], texts: list[bytes]) -> bytes:
     from pulsewatch.llm import simple8b
 
     lengths = np.array([len(t) // 4 for t in texts], "<u8")
-    words, offsets, escaped = simple8b.encode(np.frombuffer(b"".join(texts), "<u4").astype(np.uint64))
+    words, offsets, escaped = simple8b.encode(np.frombuffer(b"".join(texts), "<u4"))
     header = np.array([MAGIC, len(texts), int(lengths.sum()), len(offsets), len(words), len(escaped)], "<u8")
     keys = np.array([_NO_ID if d is None else d for d in doc_ids], "<i8")
     return b"".join(a.astype(a.dtype.newbyteorder("<")).tobytes() for a in (header, keys, lengths, offsets, words, escaped))

@@ -14,6 +14,8 @@ _OTHER_SPACE = re.compile(r"[^\S \n]")
 _WIDE_SPACE = ("  ", " \n", "\n\n\n", "\n\n ")
 #: Runs that a worker remembers, about 150 bytes each, before it forgets those not met lately.
 _REMEMBERED = 600_000
+#: Texts that are cut into runs at a time.
+_CUT_AT_ONCE = 50
 #: Marks the key of a run that is not one blank and a word; no remembered run holds this character.
 _AS_IT_IS = "\r"
 
@@ -95,6 +97,10 @@ class ByteLevelEncoder:
             known.update((k, content[a:b]) for k, a, b in zip(joined, [0, *stops], stops))
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Few texts at a time are cut into runs, which take many times a text's memory."""
+        return [ids for k in range(0, len(texts), _CUT_AT_ONCE) for ids in self._encode(texts[k : k + _CUT_AT_ONCE])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [self._keys(text) for text in texts]
         if len(self._known) > _REMEMBERED:
             self._known, self._older = {"": b""}, self._known

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -29,6 +30,30 @@ def test_encoder_agrees_with_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def _peak_bytes(work) -> int:
+    """The most memory that `work` holds at once."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_encoding_many_texts_takes_little_memory():
+    """Short words repeat, so that neither the ids nor what the encoder remembers take much."""
+    encoder = ByteLevelEncoder(read_vocabulary(tokenizer_path()))
+    texts = [" ".join(["the", "hat"] * 500)] * 600
+    assert _peak_bytes(lambda: encoder.encode(texts)) < 3 * 4 * 1000 * len(texts)
+
+
+def test_coding_many_values_takes_little_memory():
+    values = np.random.default_rng(2).integers(0, 50_000, 2_000_000).astype("<u4")
+    coded = simple8b.encode(values)
+    assert _peak_bytes(lambda: simple8b.encode(values)) < 8 * len(values)
+    assert _peak_bytes(lambda: simple8b.decode(*coded, len(values))) < 16 * len(values)
+
+
 @pytest.mark.parametrize("bits", [0, 1, 7, 16, 33, 60, 61, 64])
 @pytest.mark.parametrize("count", [0, 1, 59, 1024, 1025, 5000])
 def test_coding_round_trip(bits, count):

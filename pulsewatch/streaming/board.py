@@ -1,10 +1,10 @@
 """The live board: one row per patient, on the five minutes up to the latest reading.
 
 The window that ends first of those that hold a patient's latest reading consists of the last 30
-ten-second panes. So the state of a patient is these panes' statistics, which can be merged in any
+ten-second panes. So what is kept of a patient is these panes' statistics, which can be merged in any
 order: late readings count as long as their pane is on the board, and the size and order of
-micro-batches don't matter. Readings are summed up by pane within each task before they are shuffled, so
-a busy patient sends a few rows a task.
+micro-batches don't matter. Readings are summed up by pane within each task before they are shuffled, and
+panes that later readings in the same task have already pushed off the board are left out.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from pulsewatch.streaming import monitor
 
 BOARD_KEYS = ["patient_id"]
 PANE_SECONDS, PANES = 10, 30
+#: Readings and panes that a task holds before it sums them up.
+HELD_ROWS = 200_000
+#: Patients share a state in this many groups: handing over a state costs more than updating it.
+PATIENT_GROUPS = 512
 #: Of a pane: its number, how many rates, their mean and sum of squared deviations, readings and alerts.
 _PANE = ["pane", "rates", "mean", "deviation", "readings", "alerts", "resting"]
 _ALERTS = (S.LOW_ALERT, S.HIGH_ALERT, S.CRITICAL_ALERT)
@@ -41,44 +45,79 @@ def merged_panes(panes, by):
     return total
 
 
-def _task_panes(frames):
-    """Readings summed up by patient and pane."""
+def _single_panes(frame):
+    """Each reading as a pane of its own."""
+    import pandas as pd
+
+    rates = {"rates": frame["heart_rate"].notna().astype(float), "mean": frame["heart_rate"].fillna(0).astype(float)}
+    others = {"deviation": 0.0, "readings": 1.0, "alerts": frame["alert"], "resting": frame["resting"]}
+    return pd.DataFrame({"patient_id": frame["patient_id"], "event_us": frame["event_us"], "pane": frame["pane"], **rates, **others})
+
+
+def _on_board(panes):
+    """Panes merged by patient and number, without those that a patient's later ones push off the board."""
     import numpy as np
     import pandas as pd
 
+    patients, names = pd.factorize(panes["patient_id"], use_na_sentinel=False)
+    age = (panes["pane"].groupby(patients).transform("max") - panes["pane"]).to_numpy()
+    kept = age < PANES
+    place = patients[kept] * PANES + age[kept].astype(np.int64)
+    panes = panes[kept]
+    merged = pd.DataFrame(merged_panes(panes[_PANE].to_numpy(float), place), columns=_PANE)
+    merged.insert(0, "event_us", panes["event_us"].groupby(place).max().to_numpy())
+    merged.insert(0, "patient_id", names.take(np.unique(place) // PANES))
+    return merged
+
+
+def _task_panes(frames):
+    """Readings summed up by patient and pane, as far as they can still be on the board."""
+    import pandas as pd
+
+    held, rows = [], 0
     for frame in frames:
         if frame.empty:
             continue
-        patients, names = pd.factorize(frame["patient_id"], use_na_sentinel=False)
-        known = frame["heart_rate"].notna().to_numpy()
-        rate = frame["heart_rate"].fillna(0).to_numpy(float)
-        pane = frame["pane"].to_numpy()
-        ones = np.ones(len(frame))
-        rows = np.column_stack([pane, known, rate, 0 * ones, ones, frame["alert"], frame["resting"]])
-        group = pd.factorize(pd.MultiIndex.from_arrays([patients, pane]))[0]
-        latest = pd.Series(frame["event_us"].to_numpy()).groupby(group).max().to_numpy()
-        merged = pd.DataFrame(merged_panes(rows, group), columns=_PANE)
-        merged.insert(0, "event_us", latest)
-        merged.insert(0, "patient_id", names.take(patients[np.unique(group, return_index=True)[1]]))
-        yield merged
+        held.append(_single_panes(frame))
+        rows += len(frame)
+        if rows > HELD_ROWS:
+            merged = _on_board(pd.concat(held, ignore_index=True))
+            held, rows = [merged], len(merged)
+            if rows > HELD_ROWS // 2:
+                yield merged
+                held, rows = [], 0
+    if held:
+        yield _on_board(pd.concat(held, ignore_index=True))
+
+
+def _stored_panes(panes) -> bytes:
+    import pyarrow as pa
+
+    batch, out = pa.RecordBatch.from_pandas(panes, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
 
 
 def _update(key, frames, state):
-    """Add panes to a patient's state, and give the patient's new row."""
-    import numpy as np
+    """Add panes to the state of a group of patients, and give the new row of each patient who has new ones."""
     import pandas as pd
+    import pyarrow as pa
 
-    latest, panes = state.get if state.exists else (None, [])
-    panes = np.array(panes, float).reshape(-1, len(_PANE))
+    panes = [pa.ipc.open_stream(bytes(state.get[0])).read_pandas()] if state.exists else []
+    seen = []
     for frame in frames:
-        newest = int(frame["event_us"].max())
-        latest = newest if latest is None else max(latest, newest)
-        panes = np.concatenate([panes, frame[_PANE].to_numpy(float)])
-        panes = panes[panes[:, 0] > latest // (PANE_SECONDS * 1_000_000) - PANES]
-        panes = merged_panes(panes, panes[:, 0])
-    state.update((latest, panes.ravel().tolist()))
-    total = merged_panes(panes, np.zeros(len(panes)))[0]
-    yield pd.DataFrame([[key[0], latest, *total[1:]]], columns=["patient_id", "event_us", *_PANE[1:]])
+        frame = frame[["patient_id", "event_us", *_PANE]]
+        seen.append(frame["patient_id"].drop_duplicates())
+        panes = [_on_board(pd.concat([*panes, frame], ignore_index=True))]
+    state.update((_stored_panes(panes[0]),))
+    patient, seen = panes[0]["patient_id"], pd.concat(seen)
+    changed = panes[0][patient.isin(seen) | (patient.isna() & seen.isna().any())]
+    patients, names = pd.factorize(changed["patient_id"], use_na_sentinel=False)
+    rows = pd.DataFrame(merged_panes(changed[_PANE].to_numpy(float), patients)[:, 1:], columns=_PANE[1:])
+    rows.insert(0, "event_us", changed["event_us"].groupby(patients).max().to_numpy())
+    rows.insert(0, "patient_id", names)
+    yield rows
 
 
 def board_stream(readings: DataFrame) -> DataFrame:
@@ -93,10 +132,11 @@ def board_stream(readings: DataFrame) -> DataFrame:
         label.isin(*_ALERTS).cast("int").alias("alert"),
         label.isin(S.LOW_ALERT, S.CRITICAL_ALERT).cast("int").alias("resting"),
     ).mapInPandas(_task_panes, "patient_id string, event_us long, " + ", ".join(f"{c} double" for c in _PANE))
-    board = panes.groupBy("patient_id").applyInPandasWithState(
+    grouped = panes.withColumn("patients", F.pmod(F.xxhash64("patient_id"), F.lit(PATIENT_GROUPS)))
+    board = grouped.groupBy("patients").applyInPandasWithState(
         _update,
         "patient_id string, event_us long, " + ", ".join(f"{c} double" for c in _PANE[1:]),
-        "event_us long, panes array<double>",
+        "panes binary",
         "update",
         "NoTimeout",
     )
